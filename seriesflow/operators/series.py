@@ -253,3 +253,22 @@ def sequences(
     return out.filter(
         (F.col("_len") == length) & (F.floor(F.col(pos) / block_rows) == F.col("_blk"))
     ).drop("_len", "_blk")
+
+
+def with_previous_time(
+    df: DataFrame, keys: Sequence[str], time: str, block_seconds: int = 3600, out: str = "prev_time"
+) -> DataFrame:
+    """Distinct ``(keys, time)`` rows with the previous distinct time of the same series.
+
+    Works in time blocks: the previous time inside a block comes from ``lag``;
+    the first row of a block takes the last time of the series' previous
+    non-empty block, found on a small per-block table.  No task holds a whole key.
+    """
+    d = df.select(*keys, time).distinct()
+    d = d.withColumn("_blk", F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(block_seconds * 1_000_000)))
+    last = d.groupBy(*keys, "_blk").agg(F.max(time).alias("_last"))
+    last = last.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk"))).drop("_last")
+    inner = F.lag(time).over(Window.partitionBy(*keys, "_blk").orderBy(time))
+    return d.join(last, [*keys, "_blk"]).withColumn(out, F.coalesce(inner, F.col("_prev_last"))).drop(
+        "_blk", "_prev_last"
+    )
