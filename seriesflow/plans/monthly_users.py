@@ -153,3 +153,57 @@ def monthly_users_decomposition(spark: SparkSession, data_dir: str) -> DataFrame
     out = run_dir(spark, "monthly_users_decomposition")
     decomposition(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+# Distinct raw rows with the month parsed from trimmed yyyy-MM or yyyy-M text, then
+# one value per site and month: the mean of the non-null values.
+_MONTHLY_CTE = r"""
+WITH raw AS (SELECT DISTINCT site, month, active_users FROM site_monthly_users),
+parsed AS (
+  SELECT site, active_users,
+         CASE WHEN regexp_full_match(trim(month), '\d{4}-\d{1,2}')
+               AND TRY_CAST(split_part(trim(month), '-', 2) AS INT) BETWEEN 1 AND 12
+              THEN make_date(TRY_CAST(split_part(trim(month), '-', 1) AS INT),
+                             TRY_CAST(split_part(trim(month), '-', 2) AS INT), 1) END AS month
+  FROM raw),
+series AS (
+  SELECT site, month, avg(active_users)::DOUBLE AS value, count(*) AS n_rows
+  FROM parsed WHERE month IS NOT NULL GROUP BY site, month)
+"""
+
+MONTHLY_USERS_INGEST_SQL = _MONTHLY_CTE + """
+SELECT site, month, value AS active_users, n_rows FROM series
+"""
+
+ROLLING_MEAN_STD_SQL = _MONTHLY_CTE + """
+SELECT site, month, value,
+       CASE WHEN count(value) OVER w = 12 THEN avg(value) OVER w END AS rolling_mean,
+       CASE WHEN count(value) OVER w = 12 THEN stddev_samp(value) OVER w END AS rolling_std
+FROM series
+WINDOW w AS (PARTITION BY site ORDER BY month ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+CHAINED_LEAD_DIFFERENCES_SQL = _MONTHLY_CTE + """,
+d3 AS (
+  SELECT site, month, value, value - lead(value, 3) OVER (PARTITION BY site ORDER BY month) AS d3
+  FROM series WHERE value IS NOT NULL)
+SELECT site, month, value, d3, d3 - lead(d3) OVER (PARTITION BY site ORDER BY month) AS d31
+FROM d3 WHERE d3 IS NOT NULL
+"""
+
+YEARLY_BOX_STATS_SQL = _MONTHLY_CTE + """,
+v AS (SELECT site, year(month) AS year, value FROM series WHERE value IS NOT NULL),
+q AS (
+  SELECT site, year, count(*) AS n, quantile_cont(value, 0.25) AS q1,
+         quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+  FROM v GROUP BY site, year)
+SELECT q.site, q.year, q.n, q.q1, q.median, q.q3,
+       min(v.value) FILTER (WHERE v.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+       max(v.value) FILTER (WHERE v.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high,
+       count(*) FILTER (WHERE v.value < q.q1 - 1.5 * (q.q3 - q.q1)
+                           OR v.value > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM q JOIN v ON q.site = v.site AND q.year = v.year
+GROUP BY q.site, q.year, q.n, q.q1, q.median, q.q3
+"""

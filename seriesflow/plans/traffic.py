@@ -134,3 +134,80 @@ def ar_css_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(sizes, KEY)
         .select("site", "n_train", F.col("n").alias("n_test"), "rmse", "mae", "mse", "naive_rmse")
     )
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+# One row per obs_id with the hour parsed from exact dd-MM-yyyy HH:mm text.
+_PARSED_CTE = r"""
+WITH one AS (SELECT DISTINCT ON (obs_id) * FROM site_hourly_traffic ORDER BY obs_id),
+parsed AS (
+  SELECT obs_id, site, active_users,
+         CASE WHEN regexp_full_match(logged_at, '\d{2}-\d{2}-\d{4} \d{2}:\d{2}')
+              THEN try_strptime(logged_at, '%d-%m-%Y %H:%M') END AS hour
+  FROM one)
+"""
+
+HOURLY_TRAFFIC_INGEST_SQL = _PARSED_CTE + """
+SELECT obs_id, site, hour, active_users FROM parsed WHERE hour IS NOT NULL
+"""
+
+SERIES_HEAD_TAIL_SQL = _PARSED_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY site ORDER BY hour, obs_id) AS a,
+            row_number() OVER (PARTITION BY site ORDER BY hour DESC, obs_id DESC) AS z
+  FROM parsed WHERE hour IS NOT NULL)
+SELECT site, 'head' AS side, a::INT AS pos, obs_id, hour, active_users FROM ranked WHERE a <= 5
+UNION ALL
+SELECT site, 'tail' AS side, z::INT AS pos, obs_id, hour, active_users FROM ranked WHERE z <= 5
+"""
+
+# Every hour per site between its first and last valid hour; gaps interpolated in time.
+_GRID_CTE = _PARSED_CTE + """,
+hourly AS (
+  SELECT site, hour, avg(active_users)::DOUBLE AS observed FROM parsed
+  WHERE hour IS NOT NULL AND active_users IS NOT NULL GROUP BY site, hour),
+bounds AS (SELECT site, min(hour) AS lo, max(hour) AS hi FROM hourly GROUP BY site),
+grid AS (SELECT site, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM bounds),
+joined AS (SELECT g.site, g.hour, h.observed FROM grid g LEFT JOIN hourly h ON g.site = h.site AND g.hour = h.hour),
+nb AS (
+  SELECT *,
+    last_value(CASE WHEN observed IS NOT NULL THEN epoch(hour) END IGNORE NULLS) OVER before AS t0,
+    last_value(observed IGNORE NULLS) OVER before AS v0,
+    first_value(CASE WHEN observed IS NOT NULL THEN epoch(hour) END IGNORE NULLS) OVER after AS t1,
+    first_value(observed IGNORE NULLS) OVER after AS v1
+  FROM joined
+  WINDOW before AS (PARTITION BY site ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         after AS (PARTITION BY site ORDER BY hour ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+filled AS (
+  SELECT site, hour, observed,
+         coalesce(observed, v0 + (v1 - v0) * CASE WHEN t1 > t0 THEN (epoch(hour) - t0) / (t1 - t0) ELSE 0 END) AS filled,
+         observed IS NULL AS is_filled
+  FROM nb)
+"""
+
+HOURLY_TRAFFIC_GRID_SQL = _GRID_CTE + """
+SELECT site, hour, observed, filled, is_filled FROM filled
+"""
+
+AR_CSS_FITTED_VALUES_SQL = _GRID_CTE + """,
+logs AS (
+  SELECT site, hour, ln(filled) AS y, row_number() OVER (PARTITION BY site ORDER BY hour) - 1 AS pos
+  FROM filled WHERE site NOT IN (SELECT site FROM filled WHERE filled <= 0)),
+w AS (SELECT *, y - lag(y) OVER (PARTITION BY site ORDER BY pos) AS w FROM logs),
+lags AS (SELECT *, lag(w, 1) OVER (PARTITION BY site ORDER BY pos) AS w1,
+                   lag(w, 2) OVER (PARTITION BY site ORDER BY pos) AS w2 FROM w),
+sums AS (
+  SELECT site, count(*) AS n,
+         sum(w1 * w1) FILTER (WHERE pos >= 3) AS s11, sum(w1 * w2) FILTER (WHERE pos >= 3) AS s12,
+         sum(w2 * w2) FILTER (WHERE pos >= 3) AS s22, sum(w1 * w) FILTER (WHERE pos >= 3) AS s1y,
+         sum(w2 * w) FILTER (WHERE pos >= 3) AS s2y
+  FROM lags GROUP BY site),
+coef AS (
+  SELECT site, (s22 * s1y - s12 * s2y) / (s11 * s22 - s12 * s12) AS phi1,
+               (s11 * s2y - s12 * s1y) / (s11 * s22 - s12 * s12) AS phi2
+  FROM sums WHERE n >= 10 AND abs(s11 * s22 - s12 * s12) > 1e-12 * s11 * s22)
+SELECT l.site, l.hour, l.y, l.y - l.w + c.phi1 * l.w1 + c.phi2 * l.w2 AS fitted,
+       l.w - c.phi1 * l.w1 - c.phi2 * l.w2 AS resid
+FROM lags l JOIN coef c ON l.site = c.site WHERE l.pos >= 3
+"""
