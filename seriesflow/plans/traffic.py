@@ -211,3 +211,90 @@ SELECT l.site, l.hour, l.y, l.y - l.w + c.phi1 * l.w1 + c.phi2 * l.w2 AS fitted,
        l.w - c.phi1 * l.w1 - c.phi2 * l.w2 AS resid
 FROM lags l JOIN coef c ON l.site = c.site WHERE l.pos >= 3
 """
+
+
+# ------------------------------------------------------------ exponential smoothing fleets
+
+
+def _future_hours(last, horizon: int):
+    import pandas as pd
+
+    return [pd.Timestamp(last) + pd.Timedelta(hours=h) for h in range(1, horizon + 1)]
+
+
+def ses_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """Simple exponential smoothing with an optimised weight per site; next 24 hours."""
+    import pandas as pd
+
+    from seriesflow.operators import smoothing
+    from seriesflow.operators.fleet import per_series
+
+    def fit(pdf):
+        y = pdf["y"].to_numpy(dtype="float64")
+        if len(y) < 3:
+            return None
+        f = smoothing.fit_ses(y)
+        return pd.DataFrame({
+            "h": list(range(1, horizon + 1)),
+            "ts": _future_hours(pdf["hour"].iloc[-1], horizon),
+            "forecast": [f["level"]] * horizon,
+            "alpha": f["alpha"],
+            "sse": f["sse"],
+        })
+
+    schema = "h int, ts timestamp_ntz, forecast double, alpha double, sse double"
+    return per_series(log_series(spark, data_dir), KEY, "pos", ["hour", "y"], fit, schema)
+
+
+def holt_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """Holt's linear trend with optimised weights per site; next 24 hours."""
+    import numpy as np
+    import pandas as pd
+
+    from seriesflow.operators import smoothing
+    from seriesflow.operators.fleet import per_series
+
+    def fit(pdf):
+        y = pdf["y"].to_numpy(dtype="float64")
+        if len(y) < 3:
+            return None
+        f = smoothing.fit_holt(y)
+        h = np.arange(1, horizon + 1)
+        return pd.DataFrame({
+            "h": h.astype("int32"),
+            "ts": _future_hours(pdf["hour"].iloc[-1], horizon),
+            "forecast": f["level"] + h * f["slope"],
+            "alpha": f["alpha"],
+            "beta": f["beta"],
+            "sse": f["sse"],
+        })
+
+    schema = "h int, ts timestamp_ntz, forecast double, alpha double, beta double, sse double"
+    return per_series(log_series(spark, data_dir), KEY, "pos", ["hour", "y"], fit, schema)
+
+
+def holt_winters_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int = 24, period: int = 24) -> DataFrame:
+    """Additive Holt-Winters with a 24-hour season per site; next ``horizon`` hours."""
+    import numpy as np
+    import pandas as pd
+
+    from seriesflow.operators import smoothing
+    from seriesflow.operators.fleet import per_series
+
+    def fit(pdf):
+        y = pdf["y"].to_numpy(dtype="float64")
+        if len(y) < 2 * period + 1:
+            return None
+        f = smoothing.fit_holt_winters(y, period)
+        return pd.DataFrame({
+            "h": np.arange(1, horizon + 1, dtype="int32"),
+            "ts": _future_hours(pdf["hour"].iloc[-1], horizon),
+            "forecast": smoothing.holt_winters_forecast(f, period, horizon),
+            "alpha": f["alpha"],
+            "beta": f["beta"],
+            "gamma": f["gamma"],
+            "sse": f["sse"],
+        })
+
+    schema = "h int, ts timestamp_ntz, forecast double, alpha double, beta double, gamma double, sse double"
+    return per_series(log_series(spark, data_dir), KEY, "pos", ["hour", "y"], fit, schema)
