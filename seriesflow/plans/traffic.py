@@ -298,3 +298,62 @@ def holt_winters_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int
 
     schema = "h int, ts timestamp_ntz, forecast double, alpha double, beta double, gamma double, sse double"
     return per_series(log_series(spark, data_dir), KEY, "pos", ["hour", "y"], fit, schema)
+
+
+# ------------------------------------------------------------ exact-likelihood ARIMA fleets
+
+
+def _arima_rows(pdf, spec, horizon: int, min_hours: int, with_phi: bool):
+    import numpy as np
+    import pandas as pd
+
+    from seriesflow.operators import arima
+
+    y = pdf["y"].to_numpy(dtype="float64")
+    if len(y) < min_hours:
+        return None
+    ts = _future_hours(pdf["hour"].iloc[-1], horizon)
+    h = np.arange(1, horizon + 1, dtype="int32")
+    fitted = arima.fit(y, spec)
+    out = pd.DataFrame({"h": h, "ts": ts})
+    if fitted.status != "ok":
+        for c in ["forecast", "lower", "upper", "sigma2"] + (["phi1", "phi2"] if with_phi else []):
+            out[c] = None
+        out["status"] = "failed"
+        return out
+    mean, lo, hi = arima.forecast(y, fitted, horizon)
+    out["forecast"], out["lower"], out["upper"] = mean, lo, hi
+    if with_phi:
+        out["phi1"], out["phi2"] = float(fitted.phi[0]), float(fitted.phi[1])
+    out["sigma2"] = fitted.sigma2
+    out["status"] = "ok"
+    return out
+
+
+def arima_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """ARIMA(2,1,0) by exact likelihood per site; 24-hour forecasts with 95% intervals."""
+    from seriesflow.operators.arima import Spec
+    from seriesflow.operators.fleet import per_series
+
+    spec = Spec(p=2, d=1)
+    schema = (
+        "h int, ts timestamp_ntz, forecast double, lower double, upper double, "
+        "phi1 double, phi2 double, sigma2 double, status string"
+    )
+    return per_series(
+        log_series(spark, data_dir), KEY, "pos", ["hour", "y"],
+        lambda pdf: _arima_rows(pdf, spec, horizon, 50, True), schema,
+    ).select("site", "h", "ts", "forecast", "lower", "upper", "phi1", "phi2", "sigma2", "status")
+
+
+def sarima_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int = 48) -> DataFrame:
+    """Seasonal ARIMA (6,1,0)(0,1,1) with period 24 by exact likelihood per site; 48 hours ahead."""
+    from seriesflow.operators.arima import Spec
+    from seriesflow.operators.fleet import per_series
+
+    spec = Spec(p=6, d=1, D=1, Q=1, s=24)
+    schema = "h int, ts timestamp_ntz, forecast double, lower double, upper double, sigma2 double, status string"
+    return per_series(
+        log_series(spark, data_dir), KEY, "pos", ["hour", "y"],
+        lambda pdf: _arima_rows(pdf, spec, horizon, 200, False), schema,
+    ).select("site", "h", "ts", "forecast", "lower", "upper", "sigma2", "status")
