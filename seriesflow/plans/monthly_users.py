@@ -207,3 +207,41 @@ SELECT q.site, q.year, q.n, q.q1, q.median, q.q3,
 FROM q JOIN v ON q.site = v.site AND q.year = v.year
 GROUP BY q.site, q.year, q.n, q.q1, q.median, q.q3
 """
+
+
+def monthly_users_stationarity_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and transform (raw, log, square root, Box-Cox, moving-average and EWMA
+    detrending, first and chained forward differences): ADF test with a verdict, and
+    the mean and spread of the trailing 12-month statistics."""
+    from seriesflow.operators import diagnostics
+
+    values = present_values(spark, data_dir)
+    lam = stats.boxcox_lambda(values, KEY, "value").select("site", "lambda")
+    base = values.join(lam, KEY, "left")
+    base = series.rolling_mean_std(base, KEY, ORDER, "value", 12)
+    base = series.ewma(base, KEY, ORDER, "value", 0.15)
+    base = series.difference(base, KEY, ORDER, "value", 1, "diff1")
+    base = series.lead_difference(base, KEY, ORDER, "value", 3, "d3")
+    base = series.lead_difference(base, KEY, ORDER, "d3", 1, "d31")
+    v = F.col("value")
+    transforms = {
+        "raw": v,
+        "log": log_value(v),
+        "sqrt": sqrt_value(v),
+        "boxcox": boxcox_value(v, F.col("lambda")),
+        "ma_detrended": v - F.col("rolling_mean"),
+        "ewma_detrended": v - F.col("ewma"),
+        "diff1": F.col("diff1"),
+        "lead_diff_3_1": F.col("d31"),
+    }
+    cells = F.array(*[F.struct(F.lit(k).alias("transform"), e.cast("double").alias("x")) for k, e in transforms.items()])
+    long = base.select("site", "month", F.inline(cells)).filter(F.col("x").isNotNull())
+    keys = ["site", "transform"]
+    long = series.with_position(long, keys, ["month"])
+    roll = series.rolling_mean_std(long, keys, ["month"], "x", 12).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.stddev_samp("rolling_mean").alias("rolling_mean_spread"),
+        F.avg("rolling_std").alias("rolling_std_mean"),
+    )
+    adf = diagnostics.adf(long, keys, "pos", "x").select(*keys, "lags", "stat", "p_value", "crit5", "stationary")
+    return roll.join(adf, keys, "left")

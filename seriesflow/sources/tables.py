@@ -44,3 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the schema stored in its files (for profiling as stored)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stream_source(data_dir: str, name: str) -> str:
+    """Path pattern a file stream source can watch for table ``name`` (file or folder)."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
