@@ -132,3 +132,30 @@ def test_payload_reasons(spark):
     df = spark.createDataFrame(msgs, "payload string, want string")
     got = df.select(reject_reason(F.col("payload")).alias("got"), "want").collect()
     assert all(r.got == r.want for r in got), got
+
+
+def test_autoencoder_gradient_matches_finite_differences():
+    from seriesflow.operators import autoencoder as ae
+
+    rng = np.random.default_rng(0)
+    X = rng.normal(size=(6, 5, 3))
+    w = ae.init(3, 1)
+    _, grad = ae.loss_and_grad(w, X)
+    eps = 1e-6
+    for i in rng.choice(len(w), 40, replace=False):
+        d = np.zeros_like(w)
+        d[i] = eps
+        num = (ae.loss_and_grad(w + d, X)[0] - ae.loss_and_grad(w - d, X)[0]) / (2 * eps)
+        assert num == pytest.approx(grad[i], abs=1e-8)
+
+
+def test_autoencoder_training_lowers_loss():
+    from seriesflow.operators import autoencoder as ae
+
+    rng = np.random.default_rng(5)
+    t = np.linspace(0, 6, 5)
+    X = np.stack([np.stack([np.sin(t + p), np.cos(t + p), 0.5 * np.sin(2 * t + p)], axis=1) for p in rng.uniform(0, 6, 600)])
+    w = ae.init(3, 2)
+    before = ae.loss_and_grad(w, X)[0]
+    after = ae.loss_and_grad(ae.train(w, X, 10), X)[0]
+    assert after < 0.5 * before
