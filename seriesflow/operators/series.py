@@ -92,23 +92,35 @@ def block_positions(
     tiebreak: str,
     block_seconds: int = 3600,
     out: str = "pos",
+    copies_share: str | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """0-based position per series, computed in time blocks so no task holds a whole key.
 
-    Rows are counted per (key, time block) with a map-side combined aggregate;
-    a running sum over that small count table gives each block's offset, and a
-    row number inside the block finishes the position.  A hot key is spread
-    over all of its blocks instead of landing in one task.
+    Rows are hash-partitioned once by (key, time block).  Rows are counted per
+    block; a running sum over that small count table gives each block's
+    offset, and a row number inside the block finishes the position.  A hot key
+    is spread over all of its blocks instead of landing in one task.
+
+    ``copies_share`` names an id whose rows are exact copies: they fall in the
+    same block, so they are dropped inside the block partitioning at no extra
+    shuffle.  ``total`` adds the series' row count.
     """
     blk = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(block_seconds * 1_000_000))
-    df = df.withColumn("_blk", blk)
+    df = df.withColumn("_blk", blk).repartition(*keys, "_blk")
+    if copies_share:
+        df = df.dropDuplicates([*keys, "_blk", copies_share])
     counts = df.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off",
         F.sum("_cnt").over(
             Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
         ),
-    ).select(*keys, "_blk", F.coalesce("_off", F.lit(0)).alias("_off"))
+    )
+    cols = [*keys, "_blk", F.coalesce("_off", F.lit(0)).alias("_off")]
+    if total:
+        cols.append(F.sum("_cnt").over(Window.partitionBy(*keys)).alias(total))
+    offsets = offsets.select(*cols)
     local = F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(time, tiebreak))
     return (
         df.join(offsets, [*keys, "_blk"])
@@ -241,11 +253,11 @@ def sequences(
     last reading ends the last window).  ``extra`` columns are taken per step
     as arrays (for example timestamps).
     """
-    d = df.withColumn("_step", step_values).withColumn("_blk", F.floor(F.col(pos) / block_rows))
-    carry = d.filter((F.col(pos) % block_rows < length - 1) & (F.col("_blk") > 0)).withColumn(
-        "_blk", F.col("_blk") - 1
-    )
-    d = d.unionByName(carry)
+    home = F.floor(F.col(pos) / block_rows)
+    carry = (F.col(pos) % block_rows < length - 1) & (home > 0)
+    # each row goes to its own block and, near a block start, also to the block before
+    blocks = F.when(carry, F.array(home, home - 1)).otherwise(F.array(home))
+    d = df.withColumn("_step", step_values).withColumn("_blk", F.explode(blocks))
     w = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(0, length - 1)
     cols = [F.collect_list("_step").over(w).alias("readings"), F.count(F.lit(1)).over(w).alias("_len")]
     cols += [F.collect_list(c).over(w).alias(name) for name, c in extra]
