@@ -9,7 +9,7 @@ from seriesflow.functions.time import parse_day_first_hour
 from seriesflow.operators import autoregression as ar
 from seriesflow.operators import series, stats
 from seriesflow.operators.clean import by_series, mean_per_period, one_per_id
-from seriesflow.session import run_dir
+from seriesflow.session import cut_lineage, run_dir
 from seriesflow.sources.tables import read_table
 
 KEY = ["site"]
@@ -79,7 +79,8 @@ def log_series(spark: SparkSession, data_dir: str, min_hours: int = 0) -> DataFr
 
 
 def _ar_parts(df: DataFrame):
-    rows = ar.lagged(df, KEY, "pos", "y")
+    # the lagged series feeds the fit, the fitted values and the model table: write it once
+    rows = cut_lineage(ar.lagged(df, KEY, "pos", "y"))
     coefs = ar.fit(rows, KEY, "pos", min_obs=10)
     return rows, coefs
 
@@ -116,7 +117,7 @@ def ar_css_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ar_css_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out each site's last 24 hours, fit on the rest, and score forecasts by step."""
-    df = log_series(spark, data_dir)
+    df = cut_lineage(log_series(spark, data_dir))
     n = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
     df = df.withColumn("_n", n)
     train = df.filter(F.col("pos") < F.col("_n") - 24).drop("_n")
