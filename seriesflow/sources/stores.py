@@ -1,0 +1,30 @@
+"""Model and detector stores: MLlib models and table-based detectors on shared storage."""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.recommendation import ALSModel
+from pyspark.sql import DataFrame, SparkSession
+
+
+def save_model(model, path: str) -> None:
+    """Save an MLlib model or pipeline, replacing an earlier one at ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_pipeline(path: str) -> PipelineModel:
+    return PipelineModel.load(path)
+
+
+def load_als(path: str) -> ALSModel:
+    return ALSModel.load(path)
+
+
+def load_detector(spark: SparkSession, path: str) -> dict[str, DataFrame]:
+    """A saved sensor detector: ``scaler``, ``weights`` and ``thresholds`` tables."""
+    return {name: spark.read.parquet(f"{path}/{name}") for name in ("scaler", "weights", "thresholds")}
+
+
+def load_model_table(spark: SparkSession, path: str) -> DataFrame:
+    """A per-series model table (one row per series) saved as Parquet."""
+    return spark.read.parquet(path)

@@ -159,3 +159,18 @@ def test_autoencoder_training_lowers_loss():
     before = ae.loss_and_grad(w, X)[0]
     after = ae.loss_and_grad(ae.train(w, X, 10), X)[0]
     assert after < 0.5 * before
+
+
+def test_slice_rows_negative_positions(spark):
+    from seriesflow.operators.frame import slice_rows
+
+    df = _series(spark, [0, 1, 2, 3, 4, 5])
+    got = [r.v for r in slice_rows(df, ["k"], ["t"], -3, -1).orderBy("t").collect()]
+    assert got == [3.0, 4.0]
+
+
+def test_calendar_includes_both_ends(spark):
+    from seriesflow.operators.frame import calendar
+
+    rows = calendar(spark, "2025-01-01", "2025-06-01").collect()
+    assert len(rows) == 6
