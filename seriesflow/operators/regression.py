@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.session import ship_package
+from seriesflow.session import ship_package, spread_for_fits
 
 
 def ols_by_group(train: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> DataFrame:
@@ -45,7 +45,8 @@ def ols_by_group(train: DataFrame, keys: Sequence[str], features: Sequence[str],
 
     kschema = train.select(*keys).schema.simpleString()[len("struct<"):-1]
     schema = f"{kschema}, n_train bigint, intercept double, coef array<double>"
-    return train.select(*keys, *features, label).groupBy(*keys).applyInPandas(solve, schema)
+    data = spread_for_fits(train.select(*keys, *features, label), keys)
+    return data.groupBy(*keys).applyInPandas(solve, schema)
 
 
 def linear_prediction(features: Sequence[str]) -> F.Column:

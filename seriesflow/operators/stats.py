@@ -227,11 +227,11 @@ def boxcox_lambda(
         out["lambda"], out["loglik"] = [lam_best], [ll_best]
         return pd.DataFrame(out)
 
-    from seriesflow.session import ship_package
+    from seriesflow.session import ship_package, spread_for_fits
 
     ship_package(df.sparkSession)
     schema = df.select(*keys).schema.simpleString()[len("struct<"):-1]
-    return df.select(*keys, value).groupBy(*keys).applyInPandas(
+    return spread_for_fits(df.select(*keys, value), keys).groupBy(*keys).applyInPandas(
         fit, f"{schema},n bigint,lambda double,loglik double"
     )
 

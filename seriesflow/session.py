@@ -60,3 +60,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
+
+
+def spread_for_fits(df: DataFrame, keys) -> DataFrame:
+    """Hash-partition by ``keys`` into one partition per core before per-series fits.
+
+    Series fits are heavy in compute but light in bytes, so adaptive execution
+    would otherwise coalesce them into a few tasks; an explicit partition count
+    keeps every core busy, and the grouping that follows reuses this partitioning.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
