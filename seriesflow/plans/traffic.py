@@ -304,7 +304,7 @@ def holt_winters_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int
 # ------------------------------------------------------------ exact-likelihood ARIMA fleets
 
 
-def _arima_rows(pdf, spec, horizon: int, min_hours: int, with_phi: bool):
+def _arima_rows(pdf, spec, horizon: int, min_hours: int, with_phi: bool, effort: int = 12):
     import numpy as np
     import pandas as pd
 
@@ -315,7 +315,7 @@ def _arima_rows(pdf, spec, horizon: int, min_hours: int, with_phi: bool):
         return None
     ts = _future_hours(pdf["hour"].iloc[-1], horizon)
     h = np.arange(1, horizon + 1, dtype="int32")
-    fitted = arima.fit(y, spec)
+    fitted = arima.fit(y, spec, effort=effort)
     out = pd.DataFrame({"h": h, "ts": ts})
     if fitted.status != "ok":
         for c in ["forecast", "lower", "upper", "sigma2"] + (["phi1", "phi2"] if with_phi else []):
@@ -356,5 +356,5 @@ def sarima_fleet_forecast(spark: SparkSession, data_dir: str, horizon: int = 48)
     schema = "h int, ts timestamp_ntz, forecast double, lower double, upper double, sigma2 double, status string"
     return per_series(
         log_series(spark, data_dir), KEY, "pos", ["hour", "y"],
-        lambda pdf: _arima_rows(pdf, spec, horizon, 200, False), schema,
+        lambda pdf: _arima_rows(pdf, spec, horizon, 200, False, effort=6), schema,
     ).select("site", "h", "ts", "forecast", "lower", "upper", "sigma2", "status")
