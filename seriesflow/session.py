@@ -63,11 +63,16 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def spread_for_fits(df: DataFrame, keys) -> DataFrame:
-    """Hash-partition by ``keys`` into one partition per core before per-series fits.
+    """Hash-partition by ``keys`` into twice as many partitions as cores before per-series fits.
 
     Series fits are heavy in compute but light in bytes, so adaptive execution
     would otherwise coalesce them into a few tasks; an explicit partition count
-    keeps every core busy, and the grouping that follows reuses this partitioning.
+    is never coalesced, and two partitions per core even out uneven fit costs.
+    The count is kept different from ``spark.sql.shuffle.partitions`` so the
+    planner cannot fold this exchange into an earlier one on the same key.
     """
-    n = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    n = max(2, 2 * spark.sparkContext.defaultParallelism)
+    if str(n) == spark.conf.get("spark.sql.shuffle.partitions"):
+        n += 1
     return df.repartition(n, *keys)
