@@ -155,7 +155,7 @@ def monthly_users_decomposition(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected results in SQL (DuckDB)
 
 # Distinct raw rows with the month parsed from trimmed yyyy-MM or yyyy-M text, then
 # one value per site and month: the mean of the non-null values.

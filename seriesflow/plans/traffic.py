@@ -137,7 +137,7 @@ def ar_css_holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ expected results in SQL (DuckDB)
 
 # One row per obs_id with the hour parsed from exact dd-MM-yyyy HH:mm text.
 _PARSED_CTE = r"""

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 
