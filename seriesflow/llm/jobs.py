@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from seriesflow.llm import packing, wavelet
+from seriesflow.llm import chat_format, mixing, packing, quality, ranked_lists, url_filter, wavelet
 from seriesflow.llm.tables import read
 from seriesflow.session import run_dir
 
 SUBWORD_END, PACKED_END = 2, 1
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+URL_RULES = [
+    url_filter.Rule("block", "net/"),
+    url_filter.Rule("allow", "example.net/en/"),
+    url_filter.Rule("block", "example.com/de/"),
+    url_filter.Rule("allow", "org/fr/"),
+]
 
 
 def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +27,46 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return wavelet.read_tokens(spark, path)
 
 
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document."""
+    mixed = mixing.mix(read(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> quality.PairwiseModel:
+    """The quality model of ``docs``, without the quarter of the labels kept for testing."""
+    return quality.train(docs, read(spark, data_dir, "labels").filter(~_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality and say whether to keep it."""
+    docs = read(spark, data_dir, "documents")
+    scored = quality.score(docs, quality_model(spark, data_dir, docs))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= quality.KEEP).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2,048 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), wavelet.tokenizer_path("word_bpe_49k.json"), PACKED_END)
+
+
+def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Allow or block every page by its URL."""
+    model: PipelineModel = url_filter.train(labelled_urls)
+    return url_filter.judge(pages, model, URL_RULES)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Render all conversations and report what their rendered texts parse to."""
+    return chat_format.digests(chat_format.format_conversations(turns))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read(spark, data_dir, "embeddings")
+    return ranked_lists.top_k(vectors.filter("vec_id % 100 = 0"), vectors)

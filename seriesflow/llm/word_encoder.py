@@ -8,6 +8,7 @@ the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 
@@ -17,6 +18,8 @@ from tokenizers import Tokenizer
 
 from seriesflow.llm.tables import row_groups
 
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker on each core
+
 # Byte classes: white space, letter, digit, other ASCII, not ASCII, apostrophe, space.
 SPACE, LETTER, DIGIT, SIGN, WIDE, APOSTROPHE, BLANK = range(7)
 LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -56,6 +59,9 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     stay whole with what follows, as their last character may join the next word.
     """
     kind = CLASSES[data]
+    lead = np.flatnonzero(data[:-1] == 0xC3)  # with the next byte, a letter from À to ÿ, but for × and ÷
+    lead = lead[(data[lead + 1] != 0x97) & (data[lead + 1] != 0xB7)]
+    kind[lead] = kind[lead + 1] = LETTER
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         cut[1:-1] = CUT[kind[:-1] * np.uint8(8) + kind[1:]]
@@ -75,7 +81,7 @@ def _byte_letters() -> dict[int, str]:
 class WordEncoder:
     """Token ids of texts; remembers the ids of at most ``memory`` distinct words."""
 
-    def __init__(self, path: str, memory: int = 600_000):
+    def __init__(self, path: str, memory: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.memory = memory
