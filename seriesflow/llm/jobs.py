@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chat_format, mixing, packing, quality, ranked_lists, url_filter, wavelet
+from seriesflow.llm import chat_format, mixing, near_copies, packing, projection_forest, quality, ranked_lists, url_filter, wavelet
 from seriesflow.llm.tables import read
 from seriesflow.session import run_dir
 
@@ -70,3 +70,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = read(spark, data_dir, "embeddings")
     return ranked_lists.top_k(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate documents and keep the first of each group."""
+    found = near_copies.near_copies(read(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group near-duplicate embeddings and keep the first of each group."""
+    found = projection_forest.near_vectors(read(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))

@@ -39,11 +39,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0] : ends[-1]], ends - ends[0]
 
 
-def row_groups(offsets: np.ndarray, size: int):
-    """Consecutive row ranges ``(first, end)`` of about ``size`` bytes; a longer row stands alone."""
+def row_groups(offsets: np.ndarray, size: int, rows: int = 1 << 14):
+    """Consecutive row ranges ``(first, end)`` of about ``size`` bytes and at most ``rows`` rows; a longer row stands alone."""
     first = 0
     while first < len(offsets) - 1:
         end = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
-        end = min(max(end, first + 1), len(offsets) - 1)
+        end = min(max(end, first + 1), first + rows, len(offsets) - 1)
         yield first, end
         first = end
