@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chat_format, mixing, near_copies, packing, projection_forest, quality, ranked_lists, url_filter, wavelet
+from seriesflow.llm import chat_format, mixing, near_copies, packing, projection_forest, quality, ranked_lists, repeats, url_filter, wavelet
 from seriesflow.llm.tables import read
 from seriesflow.session import run_dir
 
@@ -34,6 +34,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 200 bytes and more that occur again from all documents."""
+    cut = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
 def _held_out():
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
@@ -46,7 +52,7 @@ def quality_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> qualit
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality and say whether to keep it."""
     docs = read(spark, data_dir, "documents")
-    scored = quality.score(docs, quality_model(spark, data_dir, docs))
+    scored = quality.with_score(docs.select("doc_id", "text"), quality_model(spark, data_dir, docs))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= quality.KEEP).cast("int").alias("predicted"))
 
 
