@@ -25,7 +25,7 @@ from seriesflow.session import ship_package
 
 ANCHOR = 32
 HOT = 10_000  # distinct segments of one anchor from which on they are told apart start by start
-INDEX_BYTES = 1_000_000
+INDEX_BYTES = 150_000  # bodies of small groups share an index of about this size, which fits a processor cache
 SEGMENT = "anchor long, segment long, key long, at int, n int"
 PIECE = "group long, key long, at int, body binary"
 
