@@ -24,7 +24,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
     copies = near_copies.near_copies(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.select(COLUMNS).join(copies, "doc_id", "left_anti")
+    return docs.select(COLUMNS).join(copies.hint("merge"), "doc_id", "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each document as often as the mix of sources does."""
     taken = mixing.mix(docs, jobs.SOURCE_WEIGHTS).filter("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.select(COLUMNS).join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    repeated = docs.select(COLUMNS).join(taken.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select(COLUMNS)
 
 

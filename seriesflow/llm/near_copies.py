@@ -178,6 +178,7 @@ def near_copies(docs: DataFrame, block: int = 4_000) -> DataFrame:
     partner = F.explode(F.sequence(F.lit(0), F.greatest(F.col("n_blocks") - 1, F.lit(0))))
     pairs = hoods.select("id", "component", "own", "n_blocks", partner.alias("other")).filter("own <> other OR n_blocks = 1")
     pairs = pairs.select(F.col("id").alias("doc_id"), F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
+    pairs = pairs.hint("merge")  # they grow with the corpus, so they are never broadcast
     grouped = texts.join(pairs, "doc_id").select("group", "doc_id", "text").repartition("group").sortWithinPartitions("group")
     found = connected_components(grouped.mapInArrow(_confirm, "a long, b long"))
 

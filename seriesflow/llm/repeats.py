@@ -65,7 +65,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     key = np.zeros(n, np.uint64)
     for k in range(7):
         key = (key << np.uint64(9)) | np.where(left > k, padded[k : k + n].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     ordered = key[order]
     new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
     rank = np.empty(n, np.int64)
@@ -77,7 +77,7 @@ def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if not len(open_):
             break
         following = np.where(left[open_] > depth, rank[np.minimum(open_ + depth, n - 1)] + 1, 0)
-        by = np.argsort(rank[open_] * (n + 1) + following, kind="stable")
+        by = np.argsort(rank[open_] * (n + 1) + following)
         open_, following = open_[by], following[by]
         old = rank[open_]
         group = np.concatenate(([True], old[1:] != old[:-1]))
