@@ -47,8 +47,9 @@ def month_start(day: Column) -> Column:
 
 
 def micros(ts: Column) -> Column:
-    """Microseconds since the epoch of a ``timestamp_ntz`` (zone-free)."""
-    return F.unix_micros(ts.cast("timestamp"))
+    """Microseconds since the epoch of a ``timestamp_ntz``, whatever the session's time zone."""
+    since = ts.cast("timestamp_ntz") - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (since.cast("interval second").cast("decimal(20,6)") * 1_000_000).cast("long")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.functions.time import micros
+
 # ---------------------------------------------------------------- grids
 
 
@@ -47,7 +49,7 @@ def interpolate_linear(
 
     Leading or trailing NULLs (no neighbour on one side) stay NULL.
     """
-    t = F.unix_micros(F.col(time).cast("timestamp")).cast("double")
+    t = micros(F.col(time)).cast("double")
     before = Window.partitionBy(*keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     # a running frame over the reversed order keeps the cost linear in the series length
     after = Window.partitionBy(*keys).orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -106,7 +108,7 @@ def block_positions(
     same block, so they are dropped inside the block partitioning at no extra
     shuffle.  ``total`` adds the series' row count.
     """
-    blk = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(block_seconds * 1_000_000))
+    blk = F.floor(micros(F.col(time)) / F.lit(block_seconds * 1_000_000))
     df = df.withColumn("_blk", blk).repartition(*keys, "_blk")
     if copies_share:
         df = df.dropDuplicates([*keys, "_blk", copies_share])
@@ -277,7 +279,7 @@ def with_previous_time(
     non-empty block, found on a small per-block table.  No task holds a whole key.
     """
     d = df.select(*keys, time).distinct()
-    d = d.withColumn("_blk", F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(block_seconds * 1_000_000)))
+    d = d.withColumn("_blk", F.floor(micros(F.col(time)) / F.lit(block_seconds * 1_000_000)))
     last = d.groupBy(*keys, "_blk").agg(F.max(time).alias("_last"))
     last = last.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_blk"))).drop("_last")
     inner = F.lag(time).over(Window.partitionBy(*keys, "_blk").orderBy(time))

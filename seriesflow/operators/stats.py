@@ -196,6 +196,14 @@ def _boxcox_profile(y, lams):
     return (lams - 1) * ly.sum() - len(y) / 2 * log_var
 
 
+def likeliest_exponent(y, centre: float, width: float, points: int) -> float:
+    """The most likely of ``points`` Box-Cox exponents within ``width`` of ``centre``."""
+    import numpy as np
+
+    lams = np.linspace(centre - width, centre + width, points)
+    return float(lams[int(np.nanargmax(_boxcox_profile(y, lams)))])
+
+
 def boxcox_lambda(
     df: DataFrame, keys: Sequence[str], value: str, lo: float = -10.0, hi: float = 10.0, points: int = 201, rounds: int = 4
 ) -> DataFrame:
@@ -218,6 +226,8 @@ def boxcox_lambda(
         lam_best = ll_best = None
         if len(y) >= 2 and y.min() > 0 and y.max() > y.min():
             c, w = (lo + hi) / 2, (hi - lo) / 2
+            while abs(abs(likeliest_exponent(y, c, w, points) - c) - w) < 1e-9 and w < 1e6:  # the best lies at an end
+                w *= 2
             for _ in range(rounds):
                 lams = np.linspace(c - w, c + w, points)
                 ll = _boxcox_profile(y, lams)

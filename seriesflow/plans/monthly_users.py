@@ -19,7 +19,7 @@ ORDER = ["month"]
 def parsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw rows with the month parsed; unreadable months have NULL ``month``."""
     raw = by_series(read_table(spark, data_dir, "site_monthly_users"), KEY)
-    raw = exact_distinct(raw, KEY)
+    raw = exact_distinct(raw.withColumn("month", F.trim("month")), KEY)  # padding doesn't make a row another one
     return raw.withColumnRenamed("month", "month_text").withColumn("month", parse_month(F.col("month_text")))
 
 
@@ -160,7 +160,7 @@ def monthly_users_decomposition(spark: SparkSession, data_dir: str) -> DataFrame
 # Distinct raw rows with the month parsed from trimmed yyyy-MM or yyyy-M text, then
 # one value per site and month: the mean of the non-null values.
 _MONTHLY_CTE = r"""
-WITH raw AS (SELECT DISTINCT site, month, active_users FROM site_monthly_users),
+WITH raw AS (SELECT DISTINCT site, trim(month) AS month, active_users FROM site_monthly_users),
 parsed AS (
   SELECT site, active_users,
          CASE WHEN regexp_full_match(trim(month), '\d{4}-\d{1,2}')

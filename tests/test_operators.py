@@ -174,3 +174,25 @@ def test_calendar_includes_both_ends(spark):
 
     rows = calendar(spark, "2025-01-01", "2025-06-01").collect()
     assert len(rows) == 6
+
+
+def test_time_differences_ignore_the_session_zone(spark):
+    from seriesflow.functions.time import micros, seconds_between
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # 02:30 doesn't exist there on that day
+        row = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:00.000001' a, TIMESTAMP_NTZ'2025-03-09 03:30:00' b").select(
+            seconds_between(F.col("b"), F.col("a")).alias("gap"), micros(F.col("b")).alias("at")
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert float(row.gap) == 3599.999999 and row["at"] == 1741491000000000
+
+
+def test_boxcox_exponent_beyond_the_first_range(spark):
+    from seriesflow.operators.stats import boxcox_lambda
+
+    y = [(1, (1 + 0.002 * k) ** (1 / 18)) for k in range(1, 200)]
+    found = boxcox_lambda(spark.createDataFrame(y, "k int, y double"), ["k"], "y").first()
+    assert found["lambda"] > 10
