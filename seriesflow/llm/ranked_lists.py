@@ -29,21 +29,22 @@ def whole_numbers(vector: Column, scale: int = 1024) -> Column:
 def best_scores(query: np.ndarray, rows: np.ndarray, places: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows that can be among the ``k`` best for ``query``, and their scores.
 
-    ``lists`` holds each dimension in ascending order and ``places`` each row's place in it.
+    ``lists`` holds each dimension in ascending order and ``places`` each row's place in it. All
+    numbers are whole; doubles hold their sums exactly up to 2^53.
     """
     n = len(rows)
-    active, depth = np.arange(n), min(n, max(4 * k, n // 8))
+    active, depth = np.arange(n), min(n, max(4 * k, n // 4))
     rising = query >= 0
+    least = np.where(rising, lists[0], lists[-1]) * query
     while True:
-        read = np.where(rising, places[active] >= n - depth, places[active] < depth)
-        edge = np.where(rising, lists[n - depth], lists[depth - 1]) * query  # no unread entry gives more
-        least = np.where(rising, lists[0], lists[-1]) * query
-        gains = rows[active] * query
-        lower = np.where(read, gains, least).sum(axis=1)
         if depth == n or len(active) <= k:
-            return active, gains.sum(axis=1)
-        upper = np.where(read, gains, edge).sum(axis=1)
-        active = active[upper >= np.partition(lower, -k)[-k]]
+            return active, (rows[active] @ query).astype(np.int64)
+        read = (places >= np.where(rising, n - depth, depth)) == rising
+        edge = np.where(rising, lists[n - depth], lists[depth - 1]) * query  # no unread entry gives more
+        known, weights = (rows * read) @ query, read.astype(np.float64)
+        lower = known - weights @ least + least.sum()
+        upper = known - weights @ edge + edge.sum()
+        active = active[upper[active] >= np.partition(lower[active], -k)[-k]]
         depth = min(n, depth * 2)
 
 
@@ -52,14 +53,14 @@ def _search(k: int):
         if not len(queries) or not len(candidates):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
         candidates = candidates.sort_values("vec_id", kind="stable")
-        ids, rows = candidates["vec_id"].to_numpy(), np.array(candidates["numbers"].tolist(), np.int64)
+        ids, rows = candidates["vec_id"].to_numpy(), np.array(candidates["numbers"].tolist(), np.float64)
         order = np.argsort(rows, axis=0, kind="stable")
-        places = np.empty_like(order)
-        np.put_along_axis(places, order, np.arange(len(rows))[:, None], axis=0)
+        places = np.empty(order.shape, np.int32)
+        np.put_along_axis(places, order, np.arange(len(rows), dtype=np.int32)[:, None], axis=0)
         lists = np.take_along_axis(rows, order, axis=0)
         found = []
         for query_id, query in zip(queries["query_id"], queries["numbers"]):
-            at, score = best_scores(np.asarray(query, np.int64), rows, places, lists, min(k + 1, len(rows)))
+            at, score = best_scores(np.asarray(query, np.float64), rows, places, lists, min(k + 1, len(rows)))
             own = ids[at] != query_id
             at, score = at[own], score[own]
             best = np.lexsort((ids[at], -score))[:k]
