@@ -43,7 +43,7 @@ def extrapolate_trend(
     df = df.withColumn("_f", F.min(F.when(t.isNotNull(), F.col(pos))).over(wk)).withColumn(
         "_b", F.max(F.when(t.isNotNull(), F.col(pos))).over(wk)
     )
-    head = (F.col(pos) >= F.col("_f")) & (F.col(pos) < F.least(F.col("_f") + npoints, F.col("_b")))
+    head = (F.col(pos) >= F.col("_f")) & (F.col(pos) < F.col("_f") + npoints)
     tail = (F.col(pos) >= F.greatest(F.col("_f"), F.col("_b") - npoints)) & (F.col(pos) < F.col("_b"))
     df = (
         df.withColumn("_hs", F.regr_slope(F.when(head, t), F.when(head, p)).over(wk))
