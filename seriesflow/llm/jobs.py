@@ -57,8 +57,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences of 2,048 tokens."""
-    return packing.pack(read(spark, data_dir, "documents"), wavelet.tokenizer_path("word_bpe_49k.json"), PACKED_END)
+    """Pack all documents into training sequences of 2,048 tokens and report where each piece went."""
+    return packing.digests(packing.pack(read(spark, data_dir, "documents"), wavelet.tokenizer_path("word_bpe_49k.json"), PACKED_END))
 
 
 def page_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:

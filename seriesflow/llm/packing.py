@@ -9,7 +9,6 @@ neighbours, so that only the last sequence of each merge is padded.
 
 from __future__ import annotations
 
-import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -24,16 +23,13 @@ from seriesflow.llm.tables import stored, text_bytes
 from seriesflow.llm.word_encoder import encoder
 from seriesflow.session import ship_package
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+PIECE = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 NAMES = [c.split()[0] for c in PIECE.split(", ")]
+ID = "<u4"  # how token ids are stored as bytes
 MERGED_PARTITIONS = 64
 SEQUENCES = 1 << 40  # numbers reserved for the sequences of one partition
 
 
-def _crc(ids: np.ndarray) -> int:
-    return zlib.crc32(np.ascontiguousarray(ids, "<u4").view(np.uint8))
-
-
 class Packer:
     """Places documents into at most ``windows`` open sequences of ``size`` tokens."""
 
@@ -73,7 +69,7 @@ class Packer:
     def _emit(self, pieces: list[tuple], sequence: int) -> None:
         offset = 0
         for doc_id, start, ids, n in pieces:
-            self.done.append((doc_id, start, len(ids), _crc(ids), n, sequence, offset, None))
+            self.done.append((doc_id, start, len(ids), n, sequence, offset, ids.astype(ID).tobytes()))
             offset += len(ids)
 
     def take(self) -> list[tuple]:
@@ -81,9 +77,9 @@ class Packer:
         return done
 
     def leftovers(self) -> list[tuple]:
-        """Pieces of the windows still open, fullest first, with their ids."""
+        """Pieces of the windows still open, fullest first, without an offset."""
         return [
-            (doc_id, start, len(ids), None, n, sequence, None, ids.astype("<u4").tobytes())
+            (doc_id, start, len(ids), n, sequence, None, ids.astype(ID).tobytes())
             for _, sequence in self.free
             for doc_id, start, ids, n in self.held[sequence]
         ]
@@ -96,12 +92,12 @@ def _merge(size: int):
         out, offset, sequence = [], 0, int(rows["sequence_id"].min())
         free = iter(sorted(set(rows["sequence_id"])))
         for row in rows.itertuples(index=False):
-            ids, at = np.frombuffer(row.ids, "<u4"), 0
+            ids, at = np.frombuffer(row.ids, ID), 0
             while at < len(ids):
                 if offset == 0:
                     sequence = next(free)
                 piece = ids[at : at + size - offset]
-                out.append((row.doc_id, row.start + at, len(piece), _crc(piece), row.doc_tokens, sequence, offset))
+                out.append((row.doc_id, row.start + at, len(piece), row.doc_tokens, sequence, offset, piece.tobytes()))
                 at, offset = at + len(piece), (offset + len(piece)) % size
         return pd.DataFrame(out, columns=NAMES).astype({"doc_id": "Int64"})
 
@@ -113,14 +109,15 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 2048, wi
 
     A document is the ids of its text and ``end_id``; a null or empty text is
     ``end_id`` alone, and repeated rows are documents of their own. Each piece has
-    its ``start`` in the document, its ``length`` and checksum, the document's
-    ``doc_tokens``, its ``sequence_id`` and the ``offset`` there.
+    its ``start`` in the document, its ``length``, the document's ``doc_tokens``, its
+    ``sequence_id``, the ``offset`` there and its token ``ids``, four little-endian
+    bytes each. The pieces of a sequence in the order of ``offset`` are its tokens.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer_file)
         packer = Packer(size, windows, TaskContext.get().partitionId() * SEQUENCES)
-        schema = pa.schema([(n, pa.int64()) for n in NAMES] + [("ids", pa.binary())])
+        schema = pa.schema([(n, pa.int64()) for n in NAMES[:-1]] + [("ids", pa.binary())])
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -139,7 +136,12 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 2048, wi
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = stored(rows.mapInArrow(place, f"{PIECE}, ids binary"), "packing")
+    pieces = stored(rows.mapInArrow(place, PIECE), "packing")
     neighbours = F.floor(F.col("sequence_id") / F.lit(SEQUENCES * MERGED_PARTITIONS))
-    merged = pieces.filter("ids IS NOT NULL").groupBy(neighbours.alias("neighbours")).applyInPandas(_merge(size), PIECE)
-    return pieces.filter("ids IS NULL").drop("ids").unionByName(merged)
+    merged = pieces.filter("offset IS NULL").groupBy(neighbours.alias("neighbours")).applyInPandas(_merge(size), PIECE)
+    return pieces.filter("offset IS NOT NULL").unionByName(merged)
+
+
+def digests(pieces: DataFrame) -> DataFrame:
+    """The places of packed pieces, with a checksum for the token ids of each."""
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -86,7 +86,9 @@ def test_token_store_of_no_documents(spark, tmp_path):
 def test_packing_keeps_every_id_once(spark):
     docs, by_id = frame(spark, TEXTS * 5)
     path = wavelet.tokenizer_path("word_bpe_49k.json")
-    rows = packing.pack(docs, path, 1, size=64, windows=3).collect()
+    packed = packing.pack(docs, path, 1, size=64, windows=3).cache()
+    ids = {(r.doc_id, r.start): np.frombuffer(r.ids, "<u4").tolist() for r in packed.collect()}
+    rows = packing.digests(packed).collect()
     texts = {}
     for row in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         texts.setdefault(row.doc_id, []).append(row)
@@ -96,6 +98,7 @@ def test_packing_keeps_every_id_once(spark):
         at = 0
         for p in pieces:
             assert p.start == at and p.doc_tokens == len(expected[k]) and p.ids_crc32 == crc(expected[k][at : at + p.length])
+            assert ids[k, at] == expected[k][at : at + p.length]
             at += p.length
         assert at == len(expected[k])
     sequences = {}
