@@ -83,3 +83,25 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
         expected = roots(ids, [(x, y) for x, y in links if x < y])
         assert sum(found[i].component_id == expected[i] for i in ids) >= 0.99 * len(ids)
     assert projection_forest.near_vectors(df.limit(0)).count() == 0
+
+
+def test_dense_group_is_counted_without_listing_its_pairs(spark, monkeypatch):
+    noise = np.random.default_rng(2)
+    centre = noise.normal(size=32)
+    centre /= np.linalg.norm(centre)
+    rows = [centre + noise.normal(size=32) * 0.022 for _ in range(500)] + list(noise.normal(size=(1000, 32)))
+    unit = np.array(rows) / np.linalg.norm(rows, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.98) & ~np.eye(len(rows), dtype=bool)
+    listed = []
+
+    def counting(links):
+        listed.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(projection_forest, "connected_components", counting)
+    monkeypatch.setattr(projection_forest, "GROUP", 150)
+    df = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: r for r in projection_forest.near_vectors(df).collect()}
+    assert near.sum() > 100_000 and listed[0] < 40 * len(rows)
+    assert [found[i].n_links for i in range(len(rows))] == near.sum(axis=1).tolist()
+    assert {i: r.component_id for i, r in found.items()} == roots(range(len(rows)), zip(*(x.tolist() for x in np.nonzero(near))))
