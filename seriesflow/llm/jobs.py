@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chat_format, mixing, near_copies, packing, projection_forest, quality, ranked_lists, repeats, url_filter, wavelet
+from seriesflow.llm import chat_format, mixing, near_copies, packing, page_text, projection_forest, quality, ranked_lists, repeats, url_filter, wavelet
 from seriesflow.llm.tables import read
 from seriesflow.session import run_dir
 
@@ -88,3 +88,9 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group near-duplicate embeddings and keep the first of each group."""
     found = projection_forest.near_vectors(read(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the template of its site."""
+    found = page_text.main_texts(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template")
