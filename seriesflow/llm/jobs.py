@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import chat_format, mixing, near_copies, packing, page_text, projection_forest, quality, ranked_lists, repeats, url_filter, wavelet
+from seriesflow.llm import chat_format, lexical_search, mixing, near_copies, packing, page_text, projection_forest, quality, ranked_lists, repeats, source_audit, url_filter, wavelet
 from seriesflow.llm.tables import read
 from seriesflow.session import run_dir
 
@@ -94,3 +94,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without the template of its site."""
     found = page_text.main_texts(read(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of all documents' sources diverge within each language."""
+    return source_audit.audit(read(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share the most telling terms with each benchmark item."""
+    return lexical_search.search(read(spark, data_dir, "benchmark"), read(spark, data_dir, "documents"))
