@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Z95 = 1.959964
@@ -41,12 +41,15 @@ def fit(rows: DataFrame, keys: Sequence[str], pos: str, min_obs: int = 10) -> Da
         F.count(F.lit(1)).alias("n_obs"),
         *[F.sum(F.when(use, e)).alias(k) for k, e in s.items()],
     )
+    return solve(agg.filter(F.col("n_obs") >= min_obs))
+
+
+def solve(sums: DataFrame) -> DataFrame:
+    """Add ``det``, ``phi1`` and ``phi2`` to rows with the five sums of products; collinear ones are dropped."""
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     scale = F.col("s11") * F.col("s22")
-    agg = agg.withColumn("det", det).filter(
-        (F.col("n_obs") >= min_obs) & (F.abs(F.col("det")) > F.lit(1e-12) * scale)
-    )
-    return agg.withColumn("phi1", (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / F.col("det")).withColumn(
+    sums = sums.withColumn("det", det).filter(F.abs(F.col("det")) > F.lit(1e-12) * scale)
+    return sums.withColumn("phi1", (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / F.col("det")).withColumn(
         "phi2", (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / F.col("det")
     )
 
@@ -88,8 +91,8 @@ def model_table(fitted: DataFrame, coefs: DataFrame, keys: Sequence[str], time:
     )
 
 
-def forecast(models: DataFrame, keys: Sequence[str], horizon: int = 24, z: float = Z95) -> DataFrame:
-    """Forecasts ``h = 1..horizon`` with ``forecast -/+ z * sqrt(sigma2 * sum psi^2)`` bounds.
+def forecast(models: DataFrame, keys: Sequence[str], horizon: int | Column = 24, z: float = Z95) -> DataFrame:
+    """Forecasts ``h = 1..horizon`` (a number, or a column of ``models``) with ``forecast -/+ z * sqrt(sigma2 * sum psi^2)`` bounds.
 
     ``psi`` are the weights of the integrated model:
     ``psi[j] = (1 + phi1) psi[j-1] + (phi2 - phi1) psi[j-2] - phi2 psi[j-3]``.
