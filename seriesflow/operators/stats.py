@@ -11,10 +11,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.session import cut_lineage
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -51,6 +54,49 @@ def describe(df: DataFrame, keys: Sequence[str], value: str = "value", prefix: s
     )
 
 
+def _range(value: Column) -> Column:
+    """A whole number that grows with ``value``: ranges are narrow near 0 and about 2% wide further out."""
+    return (F.signum(value) * F.floor(64 * F.log1p(F.abs(value)))).cast("long")
+
+
+def running_counts(per_value: DataFrame, keys: Sequence[str], value: str, counts: Sequence[str]) -> DataFrame:
+    """Add ``upto_<name>`` to one row per value: the sum of ``name`` over all values up to this one.
+
+    Sums run over ranges of values first and then inside each range, so no task sorts a whole group.
+    """
+    rows = per_value.withColumn("range", _range(F.col(value)))
+    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*keys, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranges = rows.groupBy(*keys, "range").agg(*(F.sum(c).alias(c) for c in counts))
+    ranges = ranges.select(*keys, "range", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}") for c in counts))
+    rows = rows.join(ranges, [*keys, "range"])
+    for c in counts:
+        rows = rows.withColumn(f"upto_{c}", F.col(f"before_{c}") + F.sum(c).over(inside))
+    return rows.drop("range", *(f"before_{c}" for c in counts))
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Quantiles with linear interpolation at ``p * (n - 1)``, without a buffer that grows with the data.
+
+    A first pass counts values per range; a second one ranks only the values of the ranges that hold a quantile.
+    """
+    per_value = cut_lineage(df.filter(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n")))
+    ranges = per_value.groupBy(*keys, _range(F.col(value)).alias("range")).agg(F.sum("n").alias("held"))
+    total = F.sum("held").over(Window.partitionBy(*keys))
+    upto = F.sum("held").over(Window.partitionBy(*keys).orderBy("range"))
+    ranges = ranges.select(*keys, "range", total.alias("total"), (upto - F.col("held")).alias("before"), upto.alias("upto"))
+    place = lambda p: F.lit(p) * (F.col("total") - 1)
+    ends = [f(place(p)) for p in probs for f in (F.floor, F.ceil)]
+    needed = ranges.filter(reduce(lambda a, b: a | b, ((F.col("before") <= r) & (r < F.col("upto")) for r in ends)))
+    inside = Window.partitionBy(*keys, "range").orderBy(value)
+    rows = per_value.withColumn("range", _range(F.col(value))).join(needed.drop("upto"), [*keys, "range"])
+    rows = rows.withColumn("last", F.col("before") + F.sum("n").over(inside))
+    at = lambda r: F.max(F.when((F.col("last") - F.col("n") <= r) & (r < F.col("last")), F.col(value)))
+    found = rows.groupBy(*keys, "total").agg(*(at(r).alias(f"r{i}") for i, r in enumerate(ends)))
+    between = lambda i, p: F.col(f"r{2 * i}") + (F.col(f"r{2 * i + 1}") - F.col(f"r{2 * i}")) * (place(p) - F.floor(place(p)))
+    return found.select(*keys, *(between(i, p).alias(name) for i, (p, name) in enumerate(zip(probs, names))))
+
+
 def approx_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str], accuracy: int = 1000
 ) -> DataFrame:
