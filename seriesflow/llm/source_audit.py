@@ -21,7 +21,7 @@ from seriesflow.session import ship_package
 
 SCALE, ADDED = 1_000_000_000, 5
 TERM = ["digest", "split"]  # split: the text of a term that shares its digest, else empty
-CELLS = 1 << 22
+CELLS = 1 << 16
 
 
 def _runs(*sorted_columns: np.ndarray) -> np.ndarray:
