@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.llm import jobs, mixing, near_copies, packing, quality, repeats, wavelet
-from seriesflow.llm.tables import read, stored
+from seriesflow.llm.tables import read, stored, whole_characters
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -22,23 +22,26 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row where a document is repeated."""
     copies = near_copies.near_copies(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.select(COLUMNS).join(copies.hint("merge"), "doc_id", "left_anti")
+    return docs.select(COLUMNS).join(copies.hint("merge"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove repeated passages; characters that a removal splits go too."""
-    text = F.replace(F.make_valid_utf8(F.col("cut.kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = repeats.remove_repeats(docs.select(COLUMNS)).withColumn("text", text)
+    """Remove repeated passages; characters that a removal splits go too. Other texts stay as they are."""
+    cut = repeats.remove_repeats(docs.select(COLUMNS))
+    is_cut = F.col("cut.n_removed") > 0
+    cut = cut.withColumn("text", F.when(is_cut, whole_characters(F.when(is_cut, F.col("cut.kept")))).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document as often as the mix of sources does."""
-    taken = mixing.mix(docs, jobs.SOURCE_WEIGHTS).filter("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.select(COLUMNS).join(taken.hint("merge"), "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(COLUMNS)
+    """Take each document as often as the mix of sources does; documents need no id for it."""
+    rows = docs.select(COLUMNS).withColumn("row", F.xxhash64("doc_id", "source", "text"))
+    taken = mixing.mix(rows.withColumn("doc_id", F.col("row")), jobs.SOURCE_WEIGHTS)
+    taken = taken.groupBy(F.col("doc_id").alias("row")).agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0")
+    found = rows.dropDuplicates(["row"]).join(taken.hint("merge"), "row")
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
