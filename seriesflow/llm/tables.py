@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,14 +27,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def whole_characters(data: Column) -> Column:
-    """UTF-8 text of a binary column without the bytes of characters that were split."""
+#: Whole UTF-8 characters, with each byte read as one character, or else a single stray byte.
+CHARACTER_OR_STRAY = r"([\x00-\x7F]+|(?:[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}))|[\x80-\xFF]"
 
-    @F.pandas_udf("string")
-    def decoded(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: None if text is None else text.decode("utf-8", "ignore"))
 
-    return decoded(data)
+def whole_characters(data: Column) -> Column:
+    """UTF-8 text of a binary column without the bytes of characters that were split."""
+    as_bytes = F.decode(data, "ISO-8859-1")
+    return F.encode(F.regexp_replace(as_bytes, CHARACTER_OR_STRAY, "$1"), "ISO-8859-1").cast("string")
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
