@@ -31,7 +31,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Remove repeated passages; characters that a removal splits go too. Other texts stay as they are."""
     cut = repeats.remove_repeats(docs.select(COLUMNS))
     is_cut = F.col("cut.n_removed") > 0
-    cut = cut.withColumn("text", F.when(is_cut, whole_characters(F.when(is_cut, F.col("cut.kept")))).otherwise(F.col("text")))
+    cut = cut.withColumn("text", F.when(is_cut, whole_characters(F.col("cut.kept"))).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
