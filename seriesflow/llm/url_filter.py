@@ -41,15 +41,17 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 
 
 def _ngrams(text: Column, mark: str) -> Column:
-    """Character n-grams of a text between ``^`` and ``$``, marked by where they come from."""
-    text = F.concat(F.lit("^"), text, F.lit("$"))
-    sized = [
-        F.when(
-            F.length(text) >= n,
-            F.transform(F.sequence(F.lit(1), F.length(text) - (n - 1)), lambda i, n=n: F.concat(F.lit(mark), F.substr(text, i, F.lit(n)))),
-        ).otherwise(F.array().cast("array<string>"))
-        for n in SIZES
-    ]
+    """Character n-grams of a text between ``^`` and ``$``, marked by where they come from.
+
+    Each size is made from the one before by one more character, in time that is linear in the text's length.
+    """
+    letters = F.split(F.concat(F.lit("^"), text, F.lit("$")), "")
+    grams, sized = F.transform(letters, lambda c: F.concat(F.lit(mark), c)), []
+    for n in range(2, max(SIZES) + 1):
+        count = F.greatest(F.size(letters) - (n - 1), F.lit(0))
+        grams = F.zip_with(F.slice(grams, F.lit(1), count), F.slice(letters, F.lit(n), count), lambda a, b: F.concat(a, b))
+        if n in SIZES:
+            sized.append(grams)
     return F.concat(*sized)
 
 
@@ -67,7 +69,10 @@ def train(labelled: DataFrame, features: int = 1 << 15, penalty: float = 0.01) -
 
 
 def judge(pages: DataFrame, model: PipelineModel, rules: list[Rule]) -> DataFrame:
-    """``page_id``, ``host``, ``path``, the ``rule`` that fits (the longest, or null) and the ``verdict``."""
+    """``page_id``, ``host``, ``path``, the ``rule`` that fits (the longest, or null) and the ``verdict``.
+
+    Each row of ``pages`` gives one row, repeated ones too.
+    """
     ranked = sorted(rules, key=lambda r: (-len(r.pattern), r.pattern))
     parts = with_parts(pages.select("page_id", "url"))
 
