@@ -2,8 +2,8 @@
 
 A turn is rendered as ``[INST]role[/INST]text</s>``. The parser splits at the
 markers and takes one backslash out of each escaped marker. A turn whose parsed
-form differs from its source holds markers itself; these get a backslash each,
-after which parsing gives the source again.
+form differs from its source holds markers itself; these get a backslash each. The
+escaped turn is parsed again, and the job fails if it still differs from its source.
 """
 
 from __future__ import annotations
@@ -60,7 +60,8 @@ def format_conversations(turns: DataFrame, learned_role: str = "assistant") -> D
     plain = render(F.col("role"), F.col("text"))
     source = F.array(F.struct("role", "text"))
     escaped = render(escape(F.col("role")), escape(F.col("text")))
-    rendered = turns.withColumn("rendered", F.when(parse(plain) == source, plain).otherwise(escaped))
+    unlike = F.raise_error(F.lit("A turn differs from its source after escaping")).cast("string")
+    rendered = turns.withColumn("rendered", F.when(parse(plain) == source, plain).when(parse(escaped) == source, escaped).otherwise(unlike))
     order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     before = F.coalesce(F.sum(F.length("rendered")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rendered = rendered.withColumn("place", F.row_number().over(order)).withColumn("before", before)
