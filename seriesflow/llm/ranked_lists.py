@@ -1,9 +1,11 @@
 """Exact top-k search by reading sorted lists, without looking up single rows.
 
 Each dimension of the vectors is a list sorted by value. A query reads every
-list from its better end. What is read so far gives each candidate a lower and an
-upper bound of its score. Candidates whose upper bound is below the k-th best lower
-bound are out, and reading stops when only k are left or the lists end.
+list from its better end, step by step. What is read so far gives each candidate a lower and an
+upper bound of its score: an unread entry lies between the last one read and the list's end, and all of a
+candidate's unread entries together can't give more than their length times the query's. Candidates
+whose upper bound is below the k-th best lower bound are out. Later steps read only the entries of the others, and
+reading stops when few are left, whose scores are then resolved.
 Candidates and queries meet in blocks; each block keeps its own best k.
 """
 
@@ -26,26 +28,29 @@ def whole_numbers(vector: Column, scale: int = 1024) -> Column:
     return F.when(usable, F.transform(wide, lambda x: F.floor(x * scale)))
 
 
-def best_scores(query: np.ndarray, rows: np.ndarray, places: np.ndarray, lists: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that can be among the ``k`` best for ``query``, and their scores.
+def best_scores(query: np.ndarray, rows: np.ndarray, places: np.ndarray, lists: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray, np.ndarray, float]:
+    """Rows that can be among the ``k`` best for ``query``, their scores, and the share of the lists read for that.
 
     ``lists`` holds each dimension in ascending order and ``places`` each row's place in it. All
-    numbers are whole; doubles hold their sums exactly up to 2^53.
+    numbers are whole; doubles hold their sums exactly up to 2^53. The first step reads half of each list, as entries
+    before the middle exclude nothing.
     """
     n = len(rows)
-    active, depth = np.arange(n), min(n, max(4 * k, n // 4))
-    rising = query >= 0
+    active, rising, read = np.arange(n), query >= 0, 0.0
     least = np.where(rising, lists[0], lists[-1]) * query
-    while True:
-        if depth == n or len(active) <= k:
-            return active, (rows[active] @ query).astype(np.int64)
-        read = (places >= np.where(rising, n - depth, depth)) == rising
+    for depth in np.unique(np.linspace(n / 2, n, steps).astype(int)):
+        if len(active) <= 4 * k:
+            break
+        left, read = rows[active], depth / n
+        unread = (places[active] < np.where(rising, n - depth, depth)) == rising
         edge = np.where(rising, lists[n - depth], lists[depth - 1]) * query  # no unread entry gives more
-        known, weights = (rows * read) @ query, read.astype(np.float64)
-        lower = known - weights @ least + least.sum()
-        upper = known - weights @ edge + edge.sum()
-        active = active[upper[active] >= np.partition(lower[active], -k)[-k]]
-        depth = min(n, depth * 2)
+        rest = np.where(unread, left, 0)
+        known, weights = (left - rest) @ query, unread.astype(np.float64)
+        length = np.sqrt((rest * rest).sum(axis=1) * (weights @ (query * query))) * (1 + 1e-9)
+        lower = known + np.maximum(weights @ least, -length)
+        upper = known + np.minimum(weights @ edge, length)
+        active = active[upper >= np.partition(lower, -k)[-k]]
+    return active, (rows[active] @ query).astype(np.int64), read
 
 
 def _search(k: int):
@@ -60,7 +65,7 @@ def _search(k: int):
         lists = np.take_along_axis(rows, order, axis=0)
         found = []
         for query_id, query in zip(queries["query_id"], queries["numbers"]):
-            at, score = best_scores(np.asarray(query, np.float64), rows, places, lists, min(k + 1, len(rows)))
+            at, score, _ = best_scores(np.asarray(query, np.float64), rows, places, lists, min(k + 1, len(rows)))
             own = ids[at] != query_id
             at, score = at[own], score[own]
             best = np.lexsort((ids[at], -score))[:k]
@@ -75,7 +80,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10, candidates_per_bl
 
     Both tables have ``vec_id`` and ``embedding``. A query's own id is no candidate. Vectors
     that are null or hold null or non-finite components, or are of another length than
-    the query, take no part.
+    the query, take no part; nor do rows without ``vec_id``. Rows that repeat a ``vec_id`` are candidates of their own.
+    Empty tables give an empty result.
     """
     ship_package(vectors.sparkSession)
 
