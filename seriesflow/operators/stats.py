@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesflow.session import cut_lineage
+from seriesflow.session import cut_lineage, run_dir
 
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -165,7 +165,8 @@ def approx_letter_values(df: DataFrame, keys: Sequence[str], value: str, accurac
 def auto_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Equal-width histogram with the narrower of the Sturges and Freedman-Diaconis widths.
 
-    Empty bins are kept; the last bin also holds the maximum.
+    Empty bins are kept; the last bin also holds the maximum. The groups' shapes are written first: the
+    planner then knows their size and sends them to the rows if they are few, instead of moving all rows by group.
     """
     v = F.col(value).cast("double")
     shape = df.groupBy(*keys).agg(
@@ -180,6 +181,9 @@ def auto_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     chosen = F.when(fd > 0, F.least(sturges, fd)).otherwise(sturges)
     bins = F.when(rng > 0, F.greatest(F.lit(1), F.ceil(rng / chosen))).otherwise(F.lit(1)).cast("int")
     shape = shape.withColumn("bins", bins).withColumn("width", rng / F.col("bins"))
+    shapes = run_dir(df.sparkSession, "histogram")
+    shape.select(*keys, "lo", "width", "bins").write.parquet(shapes)
+    shape = df.sparkSession.read.parquet(shapes)
     edges = shape.select(*keys, "lo", "width", "bins", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
     b0 = F.floor((v - F.col("lo")) / F.col("width"))
     # settle floating-point edge cases against the bin's own bounds

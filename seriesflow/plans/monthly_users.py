@@ -211,8 +211,8 @@ GROUP BY q.site, q.year, q.n, q.q1, q.median, q.q3
 
 def monthly_users_stationarity_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and transform (raw, log, square root, Box-Cox, moving-average and EWMA
-    detrending, first and chained forward differences): ADF test with a verdict, and
-    the mean and spread of the trailing 12-month statistics."""
+    detrending, first and chained forward differences): ADF test with a verdict, the mean and spread
+    of the trailing 12-month statistics, and ``acf``, the autocorrelations at lags 1 to 13."""
     from seriesflow.operators import diagnostics
 
     values = present_values(spark, data_dir)
@@ -244,4 +244,6 @@ def monthly_users_stationarity_study(spark: SparkSession, data_dir: str) -> Data
         F.avg("rolling_std").alias("rolling_std_mean"),
     )
     adf = diagnostics.adf(long, keys, "pos", "x").select(*keys, "lags", "stat", "p_value", "crit5", "stationary")
-    return roll.join(adf, keys, "left")
+    acf = diagnostics.acf(long, keys, "pos", "x", nlags=F.least(F.lit(13), F.col("_n") - 1)).filter("lag > 0")
+    acf = acf.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("lag", "acf")))["acf"].alias("acf"))
+    return roll.join(adf, keys, "left").join(acf, keys, "left")
