@@ -11,6 +11,8 @@ Candidates and queries meet in blocks; each block keeps its own best k.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -28,29 +30,44 @@ def whole_numbers(vector: Column, scale: int = 1024) -> Column:
     return F.when(usable, F.transform(wide, lambda x: F.floor(x * scale)))
 
 
-def best_scores(query: np.ndarray, rows: np.ndarray, places: np.ndarray, lists: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray, np.ndarray, float]:
-    """Rows that can be among the ``k`` best for ``query``, their scores, and the share of the lists read for that.
+def bounds(queries: np.ndarray, rows: np.ndarray, places: np.ndarray, lists: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lower and upper bounds of every query's score with every row, after ``depth`` entries of each list.
+
+    A query reads a dimension from the top where its own component is positive, else from the bottom. Both
+    ways stand side by side here, so all queries share the same products.
+    """
+    both = np.hstack([queries.clip(min=0), queries.clip(max=0)])
+    unread = np.hstack([places < len(lists) - depth, places >= depth]).astype(np.float64)
+    twice = np.hstack([rows, rows])
+    known = both @ (twice * (1 - unread)).T
+    low = (both * np.hstack([lists[0], lists[-1]])) @ unread.T
+    high = (both * np.hstack([lists[-depth], lists[depth - 1]])) @ unread.T  # no unread entry gives more
+    squares = (both != 0).astype(np.float64) @ (twice * twice * unread).T
+    length = np.sqrt(squares * ((both * both) @ unread.T)) * (1 + 1e-9)
+    return known + np.maximum(low, -length), known + np.minimum(high, length)
+
+
+def best_scores(queries: np.ndarray, rows: np.ndarray, places: np.ndarray, lists: np.ndarray, k: int, first: float = 0.7) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """For each query the rows that can be among its ``k`` best, their scores, and the share of the lists read for that.
 
     ``lists`` holds each dimension in ascending order and ``places`` each row's place in it. All
-    numbers are whole; doubles hold their sums exactly up to 2^53. The first step reads half of each list, as entries
-    before the middle exclude nothing.
+    numbers are whole; doubles hold their sums exactly up to 2^53. The first step reads the share ``first`` of each
+    list, as bounds from less exclude little; each later step reads a twentieth more.
     """
-    n = len(rows)
-    active, rising, read = np.arange(n), query >= 0, 0.0
-    least = np.where(rising, lists[0], lists[-1]) * query
-    for depth in np.unique(np.linspace(n / 2, n, steps).astype(int)):
-        if len(active) <= 4 * k:
-            break
-        left, read = rows[active], depth / n
-        unread = (places[active] < np.where(rising, n - depth, depth)) == rising
-        edge = np.where(rising, lists[n - depth], lists[depth - 1]) * query  # no unread entry gives more
-        rest = np.where(unread, left, 0)
-        known, weights = (left - rest) @ query, unread.astype(np.float64)
-        length = np.sqrt((rest * rest).sum(axis=1) * (weights @ (query * query))) * (1 + 1e-9)
-        lower = known + np.maximum(weights @ least, -length)
-        upper = known + np.minimum(weights @ edge, length)
-        active = active[upper >= np.partition(lower, -k)[-k]]
-    return active, (rows[active] @ query).astype(np.int64), read
+    shares = np.append(np.arange(first, 1, 0.05), 1) if len(rows) > 4 * k else []
+    remaining = lambda lower, upper: np.nonzero(upper >= np.partition(lower, -k)[-k])[0]
+    started = zip(*bounds(queries, rows, places, lists, int(len(rows) * first))) if len(shares) else None
+    for query in queries:
+        active, read = np.arange(len(rows)), 0.0
+        for share in shares:
+            if len(active) <= 4 * k:
+                break
+            if read:
+                lower, upper = (b[0] for b in bounds(query[None], rows[active], places[active], lists, int(len(rows) * share)))
+            else:
+                lower, upper = next(started)
+            active, read = active[remaining(lower, upper)], share
+        yield active, (rows[active] @ query).astype(np.int64), read
 
 
 def _search(k: int):
@@ -64,8 +81,8 @@ def _search(k: int):
         np.put_along_axis(places, order, np.arange(len(rows), dtype=np.int32)[:, None], axis=0)
         lists = np.take_along_axis(rows, order, axis=0)
         found = []
-        for query_id, query in zip(queries["query_id"], queries["numbers"]):
-            at, score, _ = best_scores(np.asarray(query, np.float64), rows, places, lists, min(k + 1, len(rows)))
+        asked = np.array(queries["numbers"].tolist(), np.float64)
+        for query_id, (at, score, _) in zip(queries["query_id"], best_scores(asked, rows, places, lists, min(k + 1, len(rows)))):
             own = ids[at] != query_id
             at, score = at[own], score[own]
             best = np.lexsort((ids[at], -score))[:k]
