@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from seriesflow.operators import arima, sampling, series, smoothing, stats
+from seriesflow.operators import arima, likelihood, sampling, series, smoothing, stats
 from seriesflow.functions.payload import reject_reason
 
 
@@ -118,6 +118,37 @@ def test_steady_state_switch_keeps_exact_likelihood():
     assert fast[1] == pytest.approx(full[1], rel=1e-6)
 
 
+@pytest.mark.parametrize("order", [(2, 0, 1), (0, 0, 3), (1, 0, 2, 1, 0, 2, 12), (3, 0, 0, 2, 0, 0, 12), (6, 0, 0, 0, 0, 1, 24)])
+def test_likelihood_of_many_parameters_matches_kalman_filter(order):
+    rng = np.random.default_rng(3)
+    spec = arima.Spec(*order)
+    x, w = rng.normal(size=(3, spec.n_arma)) * 0.6, rng.normal(size=200)
+    _, ssq, logdet = likelihood.innovations(np.tile(w, (3, 1)), *arima._split(spec, x), spec.s)
+    for i in range(3):
+        phi, theta, _ = arima.expand(spec, x[i])
+        assert (ssq[i], logdet[i]) == pytest.approx(arima.kalman(w, phi, theta, tol=-1.0)[:2], rel=1e-7, abs=1e-7)
+
+
+def test_seasonal_fit_reaches_maximum_in_few_passes(monkeypatch):
+    rng = np.random.default_rng(4)
+    e = rng.normal(size=1024)
+    w = e[24:] - 0.7 * e[:-24]
+    for t in range(1, len(w)):
+        w[t] += 0.5 * w[t - 1]
+    passes, whole = [], likelihood.innovations
+    monkeypatch.setattr(likelihood, "innovations", lambda *a, **k: passes.append(1) or whole(*a, **k))
+    spec = arima.Spec(2, 0, 0, 0, 0, 1, 24, True)
+    f = arima.fit(w + 50.0, spec)
+    assert len(passes) < 60
+    fitted = np.array([f.params[k] for k in ("ar.L1", "ar.L2", "ma.S.L24")])
+    for change in np.concatenate([np.eye(4), -np.eye(4)]) * 0.02:
+        a, b, c = fitted + change[:3]
+        theta = np.zeros(24)
+        theta[-1] = c
+        ssq, logdet, _ = arima.kalman(w + 50.0 - f.mu - change[3], np.array([a, b]), theta)
+        assert -0.5 * (1000 * (np.log(2 * np.pi * ssq / 1000) + 1) + logdet) < f.loglik + 0.01
+
+
 def test_payload_reasons(spark):
     # made-up messages for the test, one per rejection rule
     msgs = [
