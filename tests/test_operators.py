@@ -180,6 +180,37 @@ def test_autoencoder_gradient_matches_finite_differences():
         assert num == pytest.approx(grad[i], abs=1e-8)
 
 
+def test_many_autoencoders_train_as_each_alone():
+    from seriesflow.operators import autoencoder as ae
+
+    rng = np.random.default_rng(5)
+    windows = [rng.normal(size=(n, 5, 3)) for n in (7, 61, 1, 30, 15)]
+    starts = [ae.init(3, seed) for seed in range(5)]
+    found = ae.train_many(starts, windows, 3, list(range(5)), at_once=3, dtype="float64")
+    for i, w in enumerate(found):
+        np.testing.assert_allclose(w, ae.train(starts[i], windows[i], 3, seed=i), rtol=0, atol=1e-9)
+
+
+def test_detector_trains_all_shards_of_all_sensors(spark):
+    from seriesflow.operators import autoencoder as ae, detector
+
+    rng = np.random.default_rng(6)
+    sizes = {("a", 0, 1): 40, ("b", 0, 1): 17, ("c", 0, 2): 31, ("c", 1, 2): 20}
+    windows = {g: rng.normal(size=(n, 5, 3)) for g, n in sizes.items()}
+    rows = [(*g, i, x.tolist()) for g, X in windows.items() for i, x in enumerate(X)]
+    df = spark.createDataFrame(rows, "sensor_id string, shard int, shards int, start_pos long, readings array<array<double>>")
+    found = {r.sensor_id: r.weights for r in detector.train(df, ["sensor_id"], 3, rounds=2, local_epochs=2).collect()}
+    expected = {name: ae.init(3, 7) for name in "abc"}
+    for r in range(2):
+        new = {g: ae.train(expected[g[0]], X, 2, seed=7 + 1000 * r + g[1]) for g, X in windows.items()}
+        for name in "abc":
+            own = [g for g in sizes if g[0] == name]
+            expected[name] = np.average([new[g] for g in own], axis=0, weights=[sizes[g] for g in own])
+    assert found.keys() == expected.keys()
+    for name, w in expected.items():
+        np.testing.assert_allclose(found[name], w, atol=1e-4)
+
+
 def test_autoencoder_training_lowers_loss():
     from seriesflow.operators import autoencoder as ae
 
