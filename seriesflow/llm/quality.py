@@ -2,13 +2,16 @@
 
 A Bradley-Terry model gives each document a score from its features, so that the
 difference of two scores is the log odds that the first is the better one. It
-is fitted on pairs of a good and a poor document, by logistic loss on the
-differences of their features. The quantile of scores that the share of poor
-documents suggests becomes the threshold.
+is fitted on all pairs of a good and a poor document, by logistic loss on the
+differences of their features. Pairs are not listed: how a document fares
+against all of the other kind follows from the distribution of their scores. The
+quantile of scores that the share of poor documents suggests becomes the
+threshold.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.hashing import Pieces, words
-from seriesflow.llm.tables import row_groups, text_bytes
+from seriesflow.llm.tables import row_groups, stored, text_bytes
+from seriesflow.operators.stats import exact_quantiles
 from seriesflow.session import ship_package
 
 SIGNS = [b for b in range(33, 127) if not chr(b).isalnum()]
@@ -61,30 +65,95 @@ class PairwiseModel:
         return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
 
 
-def fit_pairs(features: np.ndarray, good: np.ndarray, pairs_per_row: int = 8, penalty: float = 1e-3, seed: int = 0) -> PairwiseModel:
-    """Fit the model on random pairs of good and poor rows by Newton's method.
+GRID = 4096  # points at which the distribution of scores is held
 
-    Without rows of both kinds there are no pairs, and all documents score alike, as good.
+
+def _known(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    features = batch.column("features").flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    return features, batch.column("good").to_numpy(zero_copy_only=False).astype(bool)
+
+
+def _summed(rows: DataFrame, part: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``part(features, good)`` over all rows; each task returns one array."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if batch.num_rows:
+                found = part(*_known(batch))
+                total = found if total is None else total + found
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()], pa.list_(pa.float64()))], ["total"])
+
+    return np.sum([r.total for r in rows.mapInArrow(add, "total array<double>").toLocalIterator()], axis=0)
+
+
+def _places(scores: np.ndarray, reach: float) -> np.ndarray:
+    """Places of scores from ``-reach`` to ``reach`` on the grid."""
+    return np.clip((scores + reach) * ((GRID - 1) / (2 * reach)), 0, GRID - 1.001)
+
+
+def _distribution(scores: np.ndarray, reach: float) -> np.ndarray:
+    """Scores counted on the grid, each one shared by the two points beside it."""
+    places = _places(scores, reach)
+    low = places.astype(np.int64)
+    return np.bincount(low, 1 - (places - low), GRID) + np.bincount(low + 1, places - low, GRID)
+
+
+def fit_weights(rows: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Weights from ``good`` and ``features`` of all rows, by Newton's method on all pairs of a good and a poor one.
+
+    Each step reads the rows twice: for the distribution of both kinds' scores, and for the slope and curvature.
     """
-    better, poorer = features[good], features[~good]
-    if not len(better) or not len(poorer):
-        return PairwiseModel(np.zeros(features.shape[1]), 0.0, 1.0)
-    random = np.random.default_rng(seed)
-    n = pairs_per_row * len(features)
-    gaps = better[random.integers(0, len(better), n)] - poorer[random.integers(0, len(poorer), n)]
-    weights = np.zeros(gaps.shape[1])
+    sizes = _summed(rows, lambda x, good: np.array([good.sum(), (~good).sum()]))
+    pairs, width = sizes[0] * sizes[1], len(rows.first().features)
+    weights = np.zeros(width)
     for _ in range(100):
-        chance = 1 / (1 + np.exp(-np.clip(gaps @ weights, -500, 500)))
-        slope = gaps.T @ (chance - 1) / n + penalty * weights
-        curve = (gaps * (chance * (1 - chance))[:, None]).T @ gaps / n + penalty * np.eye(len(weights))
+        reach = float(np.abs(weights).sum()) + 1.0  # features lie between 0 and 1
+        held = _summed(rows, lambda x, good: np.stack([_distribution(x[k] @ weights, reach) for k in (good, ~good)])).reshape(2, GRID)
+        ahead = 1 / (1 + np.exp(-np.clip(np.arange(1 - GRID, GRID) * (2 * reach / (GRID - 1)), -500, 500)))
+        beaten = sizes[1] - np.convolve(ahead, held[1], "valid"), np.convolve(ahead, held[0], "valid")
+        unsure = [np.convolve(ahead * (1 - ahead), held[k], "valid") for k in (1, 0)]
+
+        def sums(x: np.ndarray, good: np.ndarray) -> np.ndarray:
+            out = []
+            for k, kind in enumerate((good, ~good)):
+                own = x[kind]
+                places = _places(own @ weights, reach)
+                wrong, bend = (np.interp(places, np.arange(GRID), f[k]) for f in (beaten, unsure))
+                out.append(np.vstack([wrong @ own, bend @ own, (own * bend[:, None]).T @ own]))
+            return np.stack(out)
+
+        good, poor = _summed(rows, sums).reshape(2, width + 2, width)
+        slope = (poor[0] - good[0]) / pairs + penalty * weights
+        both = np.outer(good[1], poor[1]) / max(float(held[0] @ unsure[0]), 1e-300)
+        curve = (good[2:] + poor[2:] - both - both.T) / pairs + penalty * np.eye(width)
         step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
+        weights = weights - step
+        if np.abs(step).max() < 1e-3 * max(1.0, np.abs(weights).max()):
             break
-    raw = np.sort(features @ weights)
-    cut = len(poorer)  # as many documents score below the threshold as are poor
-    threshold = (raw[cut - 1] + raw[cut]) / 2
-    return PairwiseModel(weights, float(threshold), float(max(raw.std(), 1e-9)) / 4)
+    return weights
+
+
+def fit_pairs(rows: DataFrame) -> PairwiseModel:
+    """Fit the model on all ``rows``, with ``good`` and ``features``.
+
+    Without rows of both kinds there are no pairs, and all documents score alike, as good.
+    """
+    n, n_poor = rows.agg(F.count("*"), F.count_if(~F.col("good"))).first()
+    if n_poor in (0, n):
+        return PairwiseModel(np.zeros(N_FEATURES), 0.0, 1.0)
+    weights = fit_weights(rows)
+
+    @F.arrow_udf("double")
+    def raw(features: pa.Array) -> pa.Array:
+        return pa.array(features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1) @ weights)
+
+    scores = rows.select(F.lit(0).alias("all"), raw("features").alias("raw"))
+    # as many documents score below the threshold as are poor
+    threshold = exact_quantiles(scores, ["all"], "raw", [(n_poor - 0.5) / (n - 1)], ["threshold"]).first().threshold
+    spread = scores.agg(F.stddev_pop("raw")).first()[0]
+    return PairwiseModel(weights, float(threshold), float(max(spread, 1e-9)) / 4)
 
 
 def _features(column: pa.Array) -> np.ndarray:
@@ -94,13 +163,12 @@ def _features(column: pa.Array) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros((0, N_FEATURES))
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> PairwiseModel:
-    """Fit on at most ``max_rows`` labelled documents, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame) -> PairwiseModel:
+    """Fit on all labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality``; rows with a null in either are left out.
     """
-    chosen = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").distinct()
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows)
+    known = labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").distinct()
 
     @F.arrow_udf("array<double>")
     def features(texts: pa.Array) -> pa.Array:
@@ -108,11 +176,9 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Pairwis
         return pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, N_FEATURES, np.int32)), pa.array(found.ravel()))
 
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
-    rows = rows.select("doc_id", (F.col("quality") >= 1).alias("good"), features("text").alias("features")).toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    known = np.array(rows["features"].tolist()).reshape(-1, N_FEATURES)
-    return fit_pairs(known, rows["good"].to_numpy(bool))
+    # features are smaller than texts, so they are what the join moves
+    rows = docs.select("doc_id", features(F.col("text").cast("string")).alias("features")).join(known, "doc_id")
+    return fit_pairs(stored(rows.select((F.col("quality") >= 1).alias("good"), "features"), "quality_features"))
 
 
 def with_score(docs: DataFrame, model: PairwiseModel) -> DataFrame:

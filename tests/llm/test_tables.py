@@ -75,6 +75,17 @@ def test_quality_features_count_by_hand():
     assert found[2][[quality.UPPER, quality.DIGIT, quality.LINE, 6]] == pytest.approx([1 / 6] * 4)
 
 
+def test_quality_weights_are_best_over_all_pairs(spark):
+    random = np.random.default_rng(3)
+    x, good = random.random((90, 3)), random.random(90) < 0.3
+    x[good, 0] += 0.4 * (1 - x[good, 0])
+    rows = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x)], "good boolean, features array<double>")
+    gaps = (x[good][:, None] - x[~good][None]).reshape(-1, 3)
+    weights = quality.fit_weights(rows.repartition(3))
+    slope = gaps.T @ (-1 / (1 + np.exp(gaps @ weights))) / len(gaps) + 1e-3 * weights
+    assert np.abs(slope).max() < 1e-4 < np.abs(gaps.mean(axis=0)).max() / 2
+
+
 def test_quality_without_labels_keeps_all(spark):
     docs = spark.createDataFrame([(1, None), (None, "x")], "doc_id long, text string")
     model = quality.train(docs, spark.createDataFrame([], "doc_id long, quality int"))
