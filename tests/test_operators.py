@@ -186,7 +186,7 @@ def test_many_autoencoders_train_as_each_alone():
     rng = np.random.default_rng(5)
     windows = [rng.normal(size=(n, 5, 3)) for n in (7, 61, 1, 30, 15)]
     starts = [ae.init(3, seed) for seed in range(5)]
-    found = ae.train_many(starts, windows, 3, list(range(5)), at_once=3, dtype="float64")
+    found = ae.train_many(starts, windows, 3, list(range(5)), at_once=3)
     for i, w in enumerate(found):
         np.testing.assert_allclose(w, ae.train(starts[i], windows[i], 3, seed=i), rtol=0, atol=1e-9)
 
