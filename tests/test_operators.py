@@ -129,6 +129,18 @@ def test_likelihood_of_many_parameters_matches_kalman_filter(order):
         assert (ssq[i], logdet[i]) == pytest.approx(arima.kalman(w, phi, theta, tol=-1.0)[:2], rel=1e-7, abs=1e-7)
 
 
+def test_short_series_are_filtered_by_one_transform(monkeypatch):
+    rng = np.random.default_rng(5)
+    u = rng.normal(size=(3, 140))
+    c, seasonal = likelihood.coefficients(np.array([[0.3, -0.8], [7.0, 0.1], [-7.0, 2.0]])), np.array([[0.4], [-0.999], [0.0]])
+    want = likelihood.over(likelihood.over(u, -c), seasonal, 12)
+    steps, whole = [], likelihood.times
+    monkeypatch.setattr(likelihood, "times", lambda *a: steps.append(1) or whole(*a))
+    assert likelihood.over_both(u, -c, seasonal, 12) == pytest.approx(want, rel=1e-8, abs=1e-8)
+    assert arima.fit(u[0], arima.Spec(1, 0, 1), exact=False).status == "ok"
+    assert len(steps) < 200
+
+
 def test_seasonal_fit_reaches_maximum_in_few_passes(monkeypatch):
     rng = np.random.default_rng(4)
     e = rng.normal(size=1024)
