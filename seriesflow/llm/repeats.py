@@ -58,36 +58,42 @@ def segments(data: np.ndarray, offsets: np.ndarray, size: int):
 
 
 def suffix_order(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Suffixes of the bodies that end at ``ends``, sorted; a body's end comes before any byte, the first body's first."""
+    """Suffixes of the bodies that end at ``ends``, sorted; a body's end comes before any byte, the first body's first.
+
+    Positions are 32-bit and large arrays are let go early, as bodies of one anchor take megabytes.
+    """
     n = len(text)
-    left = np.repeat(ends, np.diff(np.concatenate(([0], ends)))) - np.arange(n)
+    left = np.repeat(ends.astype(np.int32), np.diff(np.concatenate(([0], ends)))) - np.arange(n, dtype=np.int32)
     padded = np.concatenate((text, np.zeros(8, np.uint8)))
     key = np.zeros(n, np.uint64)
     for k in range(7):
         key = (key << np.uint64(9)) | np.where(left > k, padded[k : k + n].astype(np.uint64) + np.uint64(1), np.uint64(0))
-    order = np.argsort(key)
-    ordered = key[order]
-    new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
-    rank = np.empty(n, np.int64)
-    rank[order] = np.flatnonzero(new)[np.cumsum(new) - 1]
+    order = np.argsort(key).astype(np.int32)
+    key = key[order]
+    new = np.concatenate(([True], key[1:] != key[:-1]))
+    del key
+    rank = np.empty(n, np.int32)
+    rank[order] = np.flatnonzero(new).astype(np.int32)[np.cumsum(new, dtype=np.int32) - 1]
+    del order, new
     depth, longest = 7, int(left.max())
     while depth < longest:
-        size = np.bincount(rank, minlength=n)
-        open_ = np.flatnonzero((size[rank] > 1) & (left >= depth))
+        size = np.bincount(rank, minlength=n).astype(np.int32)
+        open_ = np.flatnonzero((size[rank] > 1) & (left >= depth)).astype(np.int32)
         if not len(open_):
             break
         following = np.where(left[open_] > depth, rank[np.minimum(open_ + depth, n - 1)] + 1, 0)
-        by = np.argsort(rank[open_] * (n + 1) + following)
+        by = np.argsort(rank[open_].astype(np.int64) * (n + 1) + following).astype(np.int32)
         open_, following = open_[by], following[by]
+        del by
         old = rank[open_]
         group = np.concatenate(([True], old[1:] != old[:-1]))
         part = group | np.concatenate(([True], following[1:] != following[:-1]))
-        at = np.arange(len(open_))
+        at = np.arange(len(open_), dtype=np.int32)
         # suffixes that ended before are fewer in the same group and stay at its front
-        ended = size[old] - np.diff(np.append(np.flatnonzero(group), len(open_)))[np.cumsum(group) - 1]
+        ended = size[old] - np.diff(np.append(np.flatnonzero(group), len(open_))).astype(np.int32)[np.cumsum(group, dtype=np.int32) - 1]
         rank[open_] = old + ended + np.maximum.accumulate(np.where(part, at, 0)) - np.maximum.accumulate(np.where(group, at, 0))
         depth *= 2
-    return np.argsort(rank, kind="stable")
+    return np.argsort(rank, kind="stable").astype(np.int32)
 
 
 def _common(text: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
@@ -112,19 +118,21 @@ def matches_elsewhere(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     ends only, and reach as far from the positions that follow.
     """
     starts = np.concatenate(([0], ends[:-1]))
-    body = np.repeat(np.arange(len(ends)), ends - starts)
     order = suffix_order(text, ends)
-    before = text[order - 1].astype(np.int64)
+    body = np.repeat(np.arange(len(ends), dtype=np.int32), ends - starts)
+    before = text[order - 1].astype(np.int32)
     first = order == starts[body[order]]
     before[first] = -1 - np.flatnonzero(first)  # nothing precedes a body's start, so it is a run of its own
     edge = np.flatnonzero(before[1:] != before[:-1])
     a, b = order[edge], order[edge + 1]
+    del order, before, first, edge
     length = _common(text, a, b, np.minimum(ends[body[a]] - a, ends[body[b]] - b))
-    best = np.zeros(len(text), np.int64)
+    at = np.arange(len(text), dtype=np.int32)
+    best = np.zeros(len(text), np.int32)
     for side in (a, b):  # each suffix has a neighbour on either side
-        reach = np.arange(len(text))
+        reach = at.copy()
         reach[side] = side + length
-        best = np.maximum(best, np.maximum.accumulate(reach) - np.arange(len(text)))
+        best = np.maximum(best, np.maximum.accumulate(reach) - at)
     return best
 
 

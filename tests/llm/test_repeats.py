@@ -1,6 +1,7 @@
 """Repeated passages against comparing every string with all others."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -59,3 +60,17 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, hot):
         assert (bytes(found[i].cut.kept), found[i].cut.n_bytes, found[i].cut.n_removed, found[i].cut.n_spans) == row, i
         assert found[i].text == texts[i]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_index_takes_little_memory_for_its_text():
+    rng = np.random.default_rng(3)
+    passage, ends = rng.integers(97, 123, 230).astype(np.uint8), np.arange(1, 1001) * 350
+    text = rng.integers(97, 123, 350_000).astype(np.uint8)
+    for start in ends - 350:
+        text[start + 60 : start + 290] = passage
+    tracemalloc.start()
+    found = repeats.matches_elsewhere(text, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.reshape(-1, 350)[:, 60] >= 230).all()
+    assert peak < 70 * len(text)
